@@ -57,6 +57,13 @@ def vocabulary_matches(
     )
 
 
+def complement_class(char_class: str) -> str:
+    """Regex class matching exactly the characters ``char_class`` (``[...]`` or ``[^...]``) does not."""
+    if char_class.startswith("[^"):
+        return "[" + char_class[2:]
+    return "[^" + char_class[1:]
+
+
 def token_spans(
     df: DataFrame, text: str, char_class: str, by: Sequence[str]
 ) -> DataFrame:
@@ -66,7 +73,7 @@ def token_spans(
     The text is cut at every boundary between the class and its complement, so the pieces
     alternate and their lengths give the positions.
     """
-    neg = "[^" + char_class[1:] if char_class.startswith("[") else f"[^{char_class}]"
+    neg = complement_class(char_class)
     boundary = f"(?<={char_class})(?={neg})|(?<={neg})(?={char_class})"
     pieces = df.select(*by, F.posexplode(F.split(F.col(text), boundary, -1)).alias("idx", "piece"))
     w = Window.partitionBy(*by).orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
