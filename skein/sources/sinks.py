@@ -6,9 +6,9 @@ Result tables are written as Parquet under a tables root:
 * ``<spark.sql.warehouse.dir>/skein``.
 
 Each write goes to a new folder ``<root>/<table>/run=<run id>``, so a write never replaces or
-deletes earlier output; readers pick the run they need. Iterative jobs cut lineage with
-``DataFrame.checkpoint()`` into the session's checkpoint directory; when the session has
-none, a folder under the tables root is set once.
+deletes earlier output; readers pick the run they need. Iterative jobs cut lineage by writing
+each round into the session's checkpoint directory; when the session has none, a folder under
+the tables root is set once.
 """
 
 from __future__ import annotations
@@ -58,6 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint directory and return a plan that scans it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the session's checkpoint directory and scan it back.
+
+    Iterative jobs call this once per round so that each round's plan starts from files on
+    shared storage: the plan stays small, and a lost executor only recomputes the current
+    round. Parquet is written once per round, unlike an RDD checkpoint, which computes its
+    input a second time for the write.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/lineage-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
