@@ -144,3 +144,42 @@ def run_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from skein.sources.textfiles import read_numbered_lines
 
     return save_table(read_numbered_lines(spark, folder), "numbered_lines")
+
+
+def _tagged_sql() -> str:
+    return "\n    UNION ALL ".join(
+        f"SELECT '{t}' AS source, {fid} AS file_id, line_no, line, loaded_at FROM {t}"
+        for t, fid in LINE_TABLES.items()
+    )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the audits above.
+TAGGED_LINES_SQL = _tagged_sql()
+
+LATE_LINES_SQL = f"""
+WITH tagged AS ({TAGGED_LINES_SQL}),
+lines AS (SELECT source, file_id, line_no, min(loaded_at) AS first_at FROM tagged GROUP BY ALL),
+files AS (SELECT source, file_id, min(first_at) AS file_start FROM lines GROUP BY ALL)
+SELECT l.source, l.file_id, l.line_no, l.first_at AS loaded_at,
+       CAST(floor(epoch_us(l.first_at - f.file_start) / 1000000) AS BIGINT) AS delay_seconds
+FROM lines l JOIN files f USING (source, file_id)
+WHERE l.first_at - f.file_start > INTERVAL 1 HOUR
+"""
+
+GAP_AUDIT_SQL = f"""
+WITH tagged AS ({TAGGED_LINES_SQL}),
+lines AS (SELECT source, file_id, line_no, any_value(line) AS line, count(*) AS copies FROM tagged GROUP BY ALL)
+SELECT l.source, l.file_id, count(*)::BIGINT AS n_lines, min(line_no) AS min_line, max(line_no) AS max_line,
+       (max(line_no) - min(line_no) + 1 - count(*))::BIGINT AS missing,
+       count(*) FILTER (WHERE line IS NULL)::BIGINT AS null_lines,
+       (sum(copies) - count(*))::BIGINT AS repeated,
+       (SELECT min(loaded_at) FROM tagged t WHERE t.source = l.source AND t.file_id = l.file_id) AS first_loaded,
+       (SELECT max(loaded_at) FROM tagged t WHERE t.source = l.source AND t.file_id = l.file_id) AS last_loaded
+FROM lines l GROUP BY l.source, l.file_id
+"""
+
+DEDUP_SQL = f"""
+WITH tagged AS ({TAGGED_LINES_SQL})
+SELECT source, file_id, line_no, any_value(line) AS line, any_value(loaded_at) AS loaded_at
+FROM tagged GROUP BY source, file_id, line_no
+"""
