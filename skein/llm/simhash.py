@@ -84,8 +84,8 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, of distinct values of ``fp`` at most ``max_bits`` bits apart."""
+def _indexed(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every row of ``prints`` once for each segment variant of its ``fp``."""
     variants = []
     for low, high in _segments(max_bits):
         segment = (1 << high) - (1 << low)
@@ -96,19 +96,53 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
                     F.col("fp").bitwiseAND(F.lit(_signed(segment & ~(1 << bit)))).alias("rest"),
                 )
             )
-    indexed = prints.select("fp", F.inline(F.array(*variants)))
-    a, b = indexed.alias("a"), indexed.alias("b")
-    differing = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
-    return (
-        a.join(
-            b,
-            (F.col("a.wildcard") == F.col("b.wildcard"))
-            & (F.col("a.rest") == F.col("b.rest"))
-            & (F.col("a.fp") < F.col("b.fp"))
-            & (F.bit_count(differing) <= max_bits),
+    return prints.select("*", F.inline(F.array(*variants)))
+
+
+def _near(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
+
+def grouped_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group of every fingerprint: ``(node, component)``.
+
+    ``prints`` has distinct values ``fp`` and the number of their ``copies``. A large group of near-copies
+    holds pairs without end, though few links connect it. So each variant first links its members to the
+    most frequent one among them. Only variants whose members are still in different groups after that are
+    joined in full, and only pairs across groups come out; these are all links that are missing.
+    """
+    variant = Window.partitionBy("wildcard", "rest")
+    centres = _indexed(prints, max_bits).select(
+        "fp",
+        F.first("fp").over(variant.orderBy(F.desc("copies"), "fp")).alias("centre"),
+    )
+    stars = components(
+        centres.filter((F.col("fp") != F.col("centre")) & _near("fp", "centre", max_bits)).select(
+            F.col("fp").alias("a"), F.col("centre").alias("b")
+        )
+    )
+    first = cut_lineage(
+        prints.join(stars, prints["fp"] == stars["node"], "left").select(
+            "fp", F.coalesce("component", "fp").alias("star")
         )
-        .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
-        .distinct()
+    )
+    open_variants = (
+        _indexed(first, max_bits)
+        .withColumn("lowest", F.min("star").over(variant))
+        .withColumn("highest", F.max("star").over(variant))
+        .filter("lowest < highest")
+    )
+    a, b = open_variants.alias("a"), open_variants.alias("b")
+    across = a.join(
+        b,
+        (F.col("a.wildcard") == F.col("b.wildcard"))
+        & (F.col("a.rest") == F.col("b.rest"))
+        & (F.col("a.star") < F.col("b.star"))
+        & _near("a.fp", "b.fp", max_bits),
+    ).select(F.col("a.star").alias("a"), F.col("b.star").alias("b"))
+    joined = components(across).withColumnRenamed("node", "star")
+    return first.join(joined, "star", "left").select(
+        F.col("fp").alias("node"), F.coalesce("component", "star").alias("component")
     )
 
 
@@ -123,11 +157,13 @@ def near_duplicate_groups(
     prints = cut_lineage(
         docs.select(F.col(id_col), fingerprints(F.col(text_col), shingle_words).alias("fp"))
     )
-    distinct = cut_lineage(prints.groupBy("fp").agg(F.min(id_col).alias("least_id")))
-    groups = components(linked_fingerprints(distinct.select("fp"), max_bits))
-    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
+    distinct = cut_lineage(
+        prints.groupBy("fp").agg(
+            F.min(id_col).alias("least_id"), F.count("*").alias("copies")
+        )
     )
+    groups = grouped_fingerprints(distinct.select("fp", "copies"), max_bits)
+    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     by_print = cut_lineage(named.join(names, "component").select("fp", "component_id"))
     return prints.join(by_print, "fp").select(id_col, "fp", "component_id")
