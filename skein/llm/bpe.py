@@ -3,7 +3,7 @@
 The encoding of a word can be described by its last token at every prefix: removing the last token
 leaves the encoding of a shorter prefix. The last token of a prefix is the one vocabulary entry that
 ends there and stands unmerged beside the last token before it. So words that share a prefix share
-all states along it. Each task inserts its new distinct words into a trie and walks it depth first;
+all states along it. Each task arranges its new distinct words as a trie and walks it depth first;
 each shared prefix is encoded once, and finished words are remembered for the texts that follow.
 
 The tokenizer file (JSON, as written by the ``tokenizers`` library) names the vocabulary, the merges,
@@ -16,24 +16,28 @@ ids need no rule, and nothing is shuffled.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from skein.sources.lines import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
+BATCH_TEXTS = 500
 
 # Contractions, letters, single digits, other signs: the words of the tokenizer's own pattern.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -51,16 +55,6 @@ def _byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
-class _Node:
-    """A prefix in the trie: its last token, the length of that token, and what follows."""
-
-    __slots__ = ("next", "token", "length", "word")
-
-    def __init__(self) -> None:
-        self.next: dict[str, _Node] = {}
-        self.word: str | None = None
-
-
 class WordEncoder:
     """Encodes and decodes texts with one tokenizer file."""
 
@@ -70,7 +64,8 @@ class WordEncoder:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.specials).items()}
+        by_id = {i: token for token, i in (self.ids | self.specials).items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.string())
         self.merges = [tuple(pair) for pair in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(self.merges)}
         self.made = {a + b: rank for rank, (a, b) in enumerate(self.merges)}
@@ -85,10 +80,10 @@ class WordEncoder:
             else None
         )
         self.words = self._special_words()
-        self.stands = lru_cache(maxsize=1_000_000)(self._stands)
+        self.stands = lru_cache(maxsize=200_000)(self._stands)
 
-    def _special_words(self) -> dict[str, tuple[int, ...]]:
-        return {token: (i,) for token, i in self.specials.items()}
+    def _special_words(self) -> dict[str, bytes]:
+        return {token: array("i", [i]).tobytes() for token, i in self.specials.items()}
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging of a few symbols, lowest rank first, then leftmost."""
@@ -141,34 +136,31 @@ class WordEncoder:
         raise ValueError(f"no vocabulary entry ends {path!r}")
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new distinct words together."""
-        root = _Node()
-        for word in words:
-            node = root
-            for byte in word.encode("utf-8", "surrogatepass"):
-                letter = self.letters[byte]
-                following = node.next.get(letter)
-                if following is None:
-                    following = node.next[letter] = _Node()
-                node = following
-            node.word = word
-        # states[n] is the last token of the current path's first n letters.
-        states = [""]
-        stack = [(node, letter) for letter, node in root.next.items()]
+        """Encode new distinct words together.
+
+        The sorted words are a trie read depth first: each one leaves the path at the end of the prefix
+        it shares with the word before, and the states up to there stay as they are.
+        """
         path = ""
-        depths = [1] * len(stack)
-        while stack:
-            (node, letter), depth = stack.pop(), depths.pop()
-            path = path[: depth - 1] + letter
-            del states[depth:]
-            if node.word is not None:
-                self.words[node.word] = self._ids_along(path, states)
-            if node.next:
-                states.append(self._last_token(path, states, ""))
-                stack.extend((n, c) for c, n in node.next.items())
-                depths.extend([depth + 1] * len(node.next))
-
-    def _ids_along(self, path: str, states: list[str]) -> tuple[int, ...]:
+        states = [""]  # states[n] is the last token of the path's first n letters
+        for letters, word in sorted((self._letters(word), word) for word in words):
+            shared = 0
+            for old, new in zip(path, letters):
+                if old != new:
+                    break
+                shared += 1
+            path = letters
+            del states[shared + 1 :]
+            for size in range(len(states), len(path)):
+                states.append(self._last_token(path[:size], states, ""))
+            self.words[word] = self._ids_along(path, states)
+
+    def _letters(self, word: str) -> str:
+        if word.isascii() and word.isprintable():
+            return word
+        return "".join([self.letters[b] for b in word.encode("utf-8", "surrogatepass")])
+
+    def _ids_along(self, path: str, states: list[str]) -> bytes:
         """Token ids of a whole word, read backwards from its last token."""
         token = self._last_token(path, states, self.end)
         at = len(path) - len(token) + len(self.end)
@@ -177,7 +169,7 @@ class WordEncoder:
             token = states[at]
             out.append(self.ids[token])
             at -= len(token)
-        return tuple(reversed(out))
+        return array("i", reversed(out)).tobytes()
 
     def _split(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""
@@ -197,18 +189,22 @@ class WordEncoder:
             out += [part] if part in self.specials else self._split(part)
         return out
 
-    def encode_batch(self, texts: list[str | None]) -> list[list[int]]:
+    def encode_batch(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words = self._special_words()
         pieces = [self._pieces(text) if text else [] for text in texts]
         self._learn(set(chain.from_iterable(pieces)) - self.words.keys())
         known = self.words.__getitem__
-        return [list(chain.from_iterable(map(known, text))) for text in pieces]
+        ids = [b"".join(map(known, text)) for text in pieces]
+        ends = np.cumsum([0, *map(len, ids)]) // array("i").itemsize
+        flat = np.frombuffer(b"".join(ids), dtype=np.intc)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """Tokens joined by spaces, as the tokenizer file names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode_batch(self, ids: pa.ListArray) -> pa.StringArray:
+        """Tokens of each list joined by spaces, as the tokenizer file names no decoder."""
+        tokens = self.tokens.take(ids.values)
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
 
 
 @lru_cache(maxsize=1)
@@ -222,6 +218,7 @@ def encoded(
     tokenizer_path: str | None = None,
     text_col: str = "text",
     decode: bool = True,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with column ``token_ids`` and, with ``decode``, the text ``decoded`` from them.
 
@@ -233,29 +230,34 @@ def encoded(
     with open(path, encoding="utf-8") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("token_ids array<int>, decoded string")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    names = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+    if decode:
+        added.append(T.StructField("decoded", T.StringType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
-        for texts in batches:
-            ids = encoder.encode_batch(texts.to_pylist())
-            ends = pa.array(accumulate(map(len, ids), initial=0), pa.int32())
-            flat = pa.array(chain.from_iterable(ids), pa.int32())
-            decoded = pa.array(map(encoder.decode, ids) if decode else [None] * len(ids), pa.string())
-            lists = pa.ListArray.from_arrays(ends, flat)
-            yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
-
-    added = ["token_ids", "decoded"] if decode else ["token_ids"]
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    tokens = encode(F.col(text_col)).alias("bpe")
-    return docs.select(F.struct(*others).alias("row"), tokens).select(
-        "row.*", *[f"bpe.{name}" for name in added]
-    )
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_TEXTS):
+                batch = whole.slice(start, BATCH_TEXTS)
+                ids = encoder.encode_batch(batch.column(len(names)).to_pylist())
+                columns = [*batch.columns[: len(names)], ids]
+                if decode:
+                    columns.append(encoder.decode_batch(ids))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    kept = docs.select(*[F.col(f"`{c}`") for c in names if keep_text or c != text_col])
+    names = kept.columns
+    schema = T.StructType([*kept.schema.fields, *added])
+    texts = docs.select(*[F.col(f"`{c}`") for c in names], F.col(text_col).alias("text to encode"))
+    return texts.mapInArrow(encode, schema)
 
 
 def run_encoding_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every text of ``documents``, with digests of its ids and its decoded text."""
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return encoded(read_table(spark, root, "documents").select("doc_id", "text")).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return encoded(docs, keep_text=False).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
