@@ -44,6 +44,6 @@ def digit_code(term: Column) -> Column:
     return F.when(low.rlike("^[0-9]$"), low.cast("int")).otherwise(F.element_at(words, low))
 
 
-def strict_long(token: Column) -> Column:
-    """Cast a token to bigint only when it is a plain non-negative decimal integer that fits."""
-    return F.when(token.rlike("^[0-9]{1,18}$"), token.cast("bigint"))
+def whole_number(digits: Column) -> Column:
+    """Value of a run of digits as bigint, leading zeros allowed; null when it is no number or too large."""
+    return digits.try_cast("bigint")
