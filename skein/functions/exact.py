@@ -53,6 +53,6 @@ def lcm_of(values: Column) -> Column:
 
     def step(acc, x):
         g = gcd_long(x, (acc % x).cast("bigint"))
-        return (acc * (x.cast("bigint") / g).cast("bigint").cast(DEC)).cast(DEC)
+        return (acc * F.call_function("div", x.cast("bigint"), g).cast(DEC)).cast(DEC)
 
     return F.aggregate(values, F.lit(1).cast(DEC), step)
