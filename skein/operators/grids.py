@@ -11,8 +11,8 @@ from skein.operators.text import token_spans
 
 
 def grid_cells(df: DataFrame, by: Sequence[str], text: str = "line", y: str = "line_no") -> DataFrame:
-    """One row per character: ``by``, ``y``, ``x`` (1-based), ``cell``."""
-    return df.select(
+    """One row per character: ``by``, ``y``, ``x`` (1-based), ``cell``; none for an empty line."""
+    return df.where(F.col(text) != "").select(
         *by, F.col(y).alias("y"), F.posexplode(F.split(F.col(text), "", -1)).alias("x", "cell")
     ).withColumn("x", (F.col("x") + 1).cast("bigint")).select(*by, "y", "x", "cell")
 

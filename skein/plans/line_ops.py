@@ -25,12 +25,15 @@ def _with_file_start(lines: DataFrame) -> DataFrame:
     return lines.join(starts, ["source", "file_id"])
 
 
+def _delay_micros() -> F.Column:
+    """Microseconds from a file's first arrival to the line's, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.col("file_start"), F.col("first_at"))
+
+
 def late_lines(tagged: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Lines whose earliest arrival is more than ``lateness_seconds`` after their file's first."""
     lines = _with_file_start(_per_line(tagged))
-    delay = (
-        F.unix_micros(F.col("first_at").cast("timestamp")) - F.unix_micros(F.col("file_start").cast("timestamp"))
-    )
+    delay = _delay_micros()
     late = lines.where(delay > F.lit(int(lateness_seconds) * 1_000_000).cast("bigint"))
     return late.select(
         *KEY,
@@ -42,9 +45,7 @@ def late_lines(tagged: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
 def table_profile(tagged: DataFrame) -> DataFrame:
     """Per source table: volume, files, redeliveries, null/empty/longest lines, late lines, skew."""
     lines = _with_file_start(_per_line(tagged))
-    late_flag = (
-        F.unix_micros(F.col("first_at").cast("timestamp")) - F.unix_micros(F.col("file_start").cast("timestamp"))
-    ) > F.lit(3600 * 1_000_000).cast("bigint")
+    late_flag = _delay_micros() > F.lit(3600 * 1_000_000).cast("bigint")
     per_file = lines.groupBy("source", "file_id").agg(F.count("*").alias("n"))
     busiest = per_file.groupBy("source").agg(F.max("n").alias("top"), F.count("*").alias("files"))
     per_source = lines.groupBy("source").agg(
