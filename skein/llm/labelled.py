@@ -29,6 +29,6 @@ def training_texts(
         .orderBy(F.xxhash64("label_id"), "label_id", "label")
         .limit(max_rows)
     )
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select(
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")
     )

@@ -184,12 +184,16 @@ def drop_near_duplicates(
     stay = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
         F.col(id_col).alias("stay_id")
     )
-    first = Window.partitionBy(id_col).orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(
+        F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(*columns).alias("tie")
+    )
+    first = Window.partitionBy("id").orderBy("tie")
     return (
-        docs.join(stay.distinct(), F.col(id_col).eqNullSafe(F.col("stay_id")), "left_semi")
-        .withColumn("row_place", F.row_number().over(first))
-        .filter("row_place = 1")
-        .drop("row_place")
+        rows.join(stay.distinct(), F.col("id").eqNullSafe(F.col("stay_id")), "left_semi")
+        .withColumn("place", F.row_number().over(first))
+        .filter("place = 1")
+        .select("row.*")
     )
 
 

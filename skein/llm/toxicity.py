@@ -128,7 +128,11 @@ def with_toxicity(
     label_col: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
-    """``docs`` with column ``toxicity``, the calibrated probability of a toxic label."""
+    """``docs`` with column ``toxicity``, the calibrated probability of a toxic label.
+
+    An existing column of this name is replaced.
+    """
+    docs = docs.drop("toxicity")
     sample = cut_lineage(training_texts(docs, labels, label_col, max_rows))
     classes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(classes) < 2:
