@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.plans import merge
 from skein.sources.lines import LINE_TABLES, all_tagged_lines, read_table, tagged_lines
-from skein.sources.sinks import save_table
+from skein.sources.sinks import save_table, table_path
+from skein.sources.textfiles import read_numbered_lines
 
 KEY = ["source", "file_id", "line_no"]
 
@@ -129,21 +133,23 @@ def run_dedup(spark: SparkSession, root: str) -> DataFrame:
 MERGE_TABLES = ("calibration_lines", "hand_lines", "game_records")
 
 
-def run_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the daily arrivals of three line tables into a new keyed target; return it."""
-    from skein.plans import merge
-    from skein.sources.sinks import table_path
+def run_upsert_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the daily arrivals of three line tables into a keyed target (default: a new one); return it.
 
+    Closed days are merged first. The newest day may still be filling: it goes in by a second merge,
+    which resumes from the log of the first.
+    """
     arrivals = all_tagged_lines(spark, root, MERGE_TABLES)
-    target = table_path(spark, "line_upsert_target")
-    merge.merge_days(spark, arrivals, target)
+    target = target or table_path(spark, "line_upsert_target")
+    newest = arrivals.agg(F.to_date(F.max("loaded_at"))).first()[0]
+    if newest is not None:
+        merge.merge_days(spark, arrivals, target, through=newest - dt.timedelta(days=1))
+        merge.merge_days(spark, arrivals, target)
     return merge.read_target(spark, target)
 
 
 def run_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Number the lines of every text file in ``folder`` and store them as a table."""
-    from skein.sources.textfiles import read_numbered_lines
-
     return save_table(read_numbered_lines(spark, folder), "numbered_lines")
 
 

@@ -2,21 +2,20 @@
 
 The target lives in a folder with two parts:
 
-* ``snapshots/v=<n>-<run>``: the full keyed table after commit n (Parquet);
-* ``log/v=<n>-<run>``: one small JSON row per commit naming its snapshot and the last merged
-  date.
-
-A merge reads the latest commit, takes the daily batches after its date in date order, keeps
-per key the row with the latest ``loaded_at`` and commits a new snapshot, then a log row. A
-crash before the log row leaves an unreferenced snapshot and the previous commit in force, so
-resuming repeats the same days. Because the latest arrival wins, merging a day again changes
-nothing.
+* ``batches/<run>/day=<date>``: what one day brought, one row per key (Parquet);
+* ``log/<run>``: a JSON row per merged day with its folder and how many arrivals it had.
+
+A day counts once its log row is written, so a crash leaves files that nothing refers to, and
+the next run repeats the same days. A day is merged again when its arrivals have grown since,
+and its new log row replaces the old one; files of other days are never rewritten. Readers take
+the latest arrival of every key over all merged days, so merging a day again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from skein.sources.sinks import new_run_id
 
 KEY = ["source", "file_id", "line_no"]
-_LOG_SCHEMA = "version bigint, last_date date, snapshot string, rows bigint"
+_LOG_SCHEMA = "version bigint, day date, folder string, arrivals bigint"
 _TARGET_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -36,44 +35,33 @@ _TARGET_SCHEMA = T.StructType(
 )
 
 
-def _latest_commit(spark: SparkSession, target: str):
+def _merged_days(spark: SparkSession, target: str) -> dict[dt.date, T.Row]:
+    """The latest log row of every merged day: one small row per calendar day."""
     try:
-        log = spark.read.schema(_LOG_SCHEMA).json(f"{target}/log")
-    except Exception as err:  # no commit yet: the log folder does not exist
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+        log = spark.read.schema(_LOG_SCHEMA).json(f"{target}/log/*")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
+            return {}
         raise
-    rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    return {row["day"]: row for row in log.orderBy("version").collect()}
+
+
+def latest(rows: DataFrame, *more: str) -> DataFrame:
+    """Per key (and the columns ``more``), the row with the latest ``loaded_at``."""
+    best = rows.groupBy(*KEY, *more).agg(F.max_by(F.struct("line", "loaded_at"), "loaded_at").alias("_r"))
+    return best.select(*KEY, "_r.line", "_r.loaded_at", *more)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The curated table as of the latest commit (empty before the first)."""
-    commit = _latest_commit(spark, target)
-    if commit is None:
+    """The curated table over all merged days (empty before the first)."""
+    folders = [row["folder"] for row in _merged_days(spark, target).values()]
+    if not folders:
         return spark.createDataFrame([], _TARGET_SCHEMA)
-    return spark.read.parquet(commit["snapshot"])
+    return latest(spark.read.schema(_TARGET_SCHEMA).parquet(*folders))
 
 
 def last_merged_date(spark: SparkSession, target: str) -> dt.date | None:
-    commit = _latest_commit(spark, target)
-    return None if commit is None else commit["last_date"]
-
-
-def _commit(spark: SparkSession, target: str, merged: DataFrame, version: int, last_date: dt.date) -> None:
-    tag = f"v={version:06d}-{new_run_id()}"
-    snapshot = f"{target}/snapshots/{tag}"
-    merged.write.mode("errorifexists").parquet(snapshot)
-    rows = spark.read.parquet(snapshot).count()
-    entry = spark.createDataFrame([(version, last_date, snapshot, rows)], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("errorifexists").json(f"{target}/log/{tag}")
-
-
-def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert new keys; replace a key's row only by one with a later ``loaded_at``."""
-    both = current.select(*_TARGET_SCHEMA.fieldNames()).unionByName(batch.select(*_TARGET_SCHEMA.fieldNames()))
-    best = both.groupBy(*KEY).agg(F.max_by(F.struct("line", "loaded_at"), "loaded_at").alias("_r"))
-    return best.select(*KEY, "_r.line", "_r.loaded_at")
+    return max(_merged_days(spark, target), default=None)
 
 
 def merge_days(
@@ -81,37 +69,34 @@ def merge_days(
     arrivals: DataFrame,
     target: str,
     through: dt.date | None = None,
-    days_per_commit: int = 92,
     only: dt.date | None = None,
 ) -> int:
-    """Merge the daily batches of ``arrivals`` after the last merged date, in date order.
+    """Merge every day of ``arrivals`` that is new or has grown since it was merged.
 
-    ``arrivals`` has the target's columns; its batch is the calendar date of ``loaded_at``.
-    Up to ``days_per_commit`` consecutive days go into one commit (the result equals merging
-    them one by one, since the latest arrival wins). ``only`` merges that one day again
-    regardless of the log, as a rerun would. Returns the number of commits made.
+    ``arrivals`` has the target's columns and is only ever appended to; a row's day is the
+    calendar date of ``loaded_at``. ``through`` leaves later days for another run; ``only`` merges
+    that one day again whatever the log says. Returns the number of days merged.
     """
-    day = F.to_date("loaded_at")
-    commit = _latest_commit(spark, target)
-    version = 0 if commit is None else commit["version"]
-    done = None if commit is None else commit["last_date"]
+    merged = _merged_days(spark, target)
+    dated = arrivals.select(*_TARGET_SCHEMA.fieldNames(), F.to_date("loaded_at").alias("day"))
+    counts = {row["day"]: row["count"] for row in dated.groupBy("day").count().collect()}
     if only is not None:
-        pending = [only]
+        pending = [only] if only in counts else []
     else:
-        sel = arrivals.select(day.alias("d")).distinct()
-        if done is not None:
-            sel = sel.where(F.col("d") > F.lit(done))
-        if through is not None:
-            sel = sel.where(F.col("d") <= F.lit(through))
-        pending = sorted(r["d"] for r in sel.collect())
-    commits = 0
-    for i in range(0, len(pending), days_per_commit):
-        chunk = pending[i : i + days_per_commit]
-        batch = arrivals.where(day.isin(chunk))
-        merged = upsert(read_target(spark, target), batch)
-        version += 1
-        last = max(chunk[-1], done) if done is not None else chunk[-1]
-        _commit(spark, target, merged, version, last)
-        done = last
-        commits += 1
-    return commits
+        pending = sorted(
+            day
+            for day, count in counts.items()
+            if (through is None or day <= through) and (day not in merged or merged[day]["arrivals"] != count)
+        )
+    if not pending:
+        return 0
+    run = new_run_id()
+    batches = f"{target}/batches/{run}"
+    # Ranges split a large day over tasks and put small neighbouring days into one.
+    latest(dated.where(F.col("day").isin(pending)), "day").repartitionByRange("day", *KEY).write.partitionBy(
+        "day"
+    ).parquet(batches)
+    version = 1 + max((row["version"] for row in merged.values()), default=0)
+    entries = [(version, day, f"{batches}/day={day}", counts[day]) for day in pending]
+    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.json(f"{target}/log/{run}")
+    return len(pending)

@@ -71,9 +71,9 @@ def test_merge_resume_and_rerun(spark):
     ]
     arrivals = spark.createDataFrame(rows, SCHEMA)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/target"
-    assert merge.merge_days(spark, arrivals, target, through=dt.date(2026, 5, 1), days_per_commit=1) == 2
+    assert merge.merge_days(spark, arrivals, target, through=dt.date(2026, 5, 1)) == 2
     assert merge.last_merged_date(spark, target) == dt.date(2026, 5, 1)
-    merge.merge_days(spark, arrivals, target, days_per_commit=1)
+    merge.merge_days(spark, arrivals, target)
     final = {tuple(r) for r in merge.read_target(spark, target).collect()}
     merge.merge_days(spark, arrivals, target, only=dt.date(2026, 5, 2))
     assert {tuple(r) for r in merge.read_target(spark, target).collect()} == final
@@ -88,6 +88,18 @@ def test_merge_resume_and_rerun(spark):
     assert {tuple(r) for r in merge.read_target(spark, fresh).collect()} == final
 
 
+def test_merge_finds_rows_added_to_a_merged_day(spark):
+    day = dt.datetime(2026, 5, 1, 9)
+    first = [("t", 1, 1, "a", day), ("t", 1, 2, "b", day + dt.timedelta(days=1))]
+    added = [("t", 1, 1, "a2", day + dt.timedelta(hours=1)), ("t", 1, 3, "c", day)]
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/target"
+    assert merge.read_target(spark, target).count() == 0
+    assert merge.merge_days(spark, spark.createDataFrame(first, SCHEMA), target) == 2
+    assert merge.merge_days(spark, spark.createDataFrame(first, SCHEMA), target) == 0
+    assert merge.merge_days(spark, spark.createDataFrame(first + added, SCHEMA), target) == 1
+    assert {tuple(r) for r in merge.read_target(spark, target).collect()} == {first[1], *added}
+
+
 def test_numbering_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = {
