@@ -58,7 +58,7 @@ def start_calibration_totals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-document valued lines and digit totals, kept current as lines stream in."""
-    lines = _source(spark, source, "calibration_lines", files_per_batch).dropDuplicates(["doc_id", "line_no"])
+    lines = _source(spark, source, "calibration_lines", files_per_batch)
     valued = calibration.digit_values(lines).where(F.col("value").isNotNull())
     agg = valued.groupBy("doc_id").agg(F.count("*").alias("lines"), F.sum("value").alias("total"))
     return _start(agg, checkpoint, lambda b, i: _write_batch(b, sink, i), "update", available_now)
@@ -74,7 +74,7 @@ def start_reading_totals(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-sensor counts and sums of next and previous predictions, kept current."""
-    lines = _source(spark, source, "reading_lines", files_per_batch).dropDuplicates(["sensor_id", "line_no"])
+    lines = _source(spark, source, "reading_lines", files_per_batch)
     ext = readings.extrapolations(lines).where(F.col("n") >= 2)
     agg = ext.groupBy("sensor_id").agg(
         F.count("*").alias("lines"),
@@ -100,7 +100,7 @@ def start_game_totals(
     Each micro-batch writes the maxima it changed to ``<sink>/maxima`` and recomputes the
     totals of the batches it touched from all maxima of those batches into ``<sink>/totals``.
     """
-    lines = _source(spark, source, "game_records", files_per_batch).dropDuplicates(["batch_id", "line_no"])
+    lines = _source(spark, source, "game_records", files_per_batch)
     maxima = (
         games.draw_facts(lines)
         .groupBy("batch_id", "game_id", "colour")
@@ -109,6 +109,7 @@ def start_game_totals(
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark_ = updated.sparkSession
+        updated.persist()
         _write_batch(updated, f"{sink}/maxima", batch_id)
         touched = updated.select("batch_id").distinct()
         all_max = (
@@ -118,6 +119,7 @@ def start_game_totals(
             .agg(F.max("peak").alias("peak"))
         )
         _write_batch(game_totals_from_maxima(all_max), f"{sink}/totals", batch_id)
+        updated.unpersist()
 
     return _start(maxima, checkpoint, handle, "update", available_now)
 
@@ -157,11 +159,13 @@ def start_hand_winnings(
 
     def handle(new: DataFrame, batch_id: int) -> None:
         spark_ = new.sparkSession
+        new.persist()  # used twice; without it the source and its state are read again
         _write_batch(new, f"{sink}/hands", batch_id)
         touched = new.select("table_id").distinct()
         seen = spark_.read.parquet(f"{sink}/hands").drop("epoch", "attempt").dropDuplicates(["table_id", "line_no"])
         current = seen.join(touched, "table_id")
         _write_batch(hands.winnings(current, "standard"), f"{sink}/winnings", batch_id)
+        new.unpersist()
 
     return _start(lines, checkpoint, handle, "append", available_now)
 
@@ -180,7 +184,8 @@ def start_pipe_loop_check(
     Rows seen so far are appended to ``<sink>/rows``. For every grid a micro-batch touched, the
     grid is checked (no missing row numbers, rectangular, exactly one start); only grids that
     pass get their loop recomputed from all their rows, and the result is written to
-    ``<sink>/loops`` with the rows it was computed from. A late row reopens its grid.
+    ``<sink>/loops`` with the rows it was computed from. A late row reopens its grid; while the grid
+    fails the check, a row without a row count withdraws its earlier result.
     """
     from skein.plans import grids, pipes
 
@@ -188,20 +193,23 @@ def start_pipe_loop_check(
 
     def handle(new: DataFrame, batch_id: int) -> None:
         spark_ = new.sparkSession
+        new.persist()
         _write_batch(new, f"{sink}/rows", batch_id)
         touched = new.select("grid_id").distinct()
         seen = spark_.read.parquet(f"{sink}/rows").drop("epoch", "attempt").dropDuplicates(["grid_id", "line_no"])
         current = seen.join(touched, "grid_id")
         checks = grids.shape_checks({"pipe_rows": current}).where("valid").select("grid_id", F.col("height").alias("rows"))
         ready = current.join(checks.select("grid_id"), "grid_id")
-        loops = pipes.loop_farthest(ready).join(checks, "grid_id", "right").select(
+        loops = touched.join(checks, "grid_id", "left").join(pipes.loop_farthest(ready), "grid_id", "left").select(
             "grid_id", "rows", "length", "farthest", F.lit(batch_id).cast("bigint").alias("evaluated_at")
         )
         _write_batch(loops, f"{sink}/loops", batch_id)
+        new.unpersist()
 
     return _start(lines, checkpoint, handle, "append", available_now)
 
 
 def read_pipe_loop_check(spark: SparkSession, sink: str) -> DataFrame:
     """Latest loop result per grid: rows evaluated, loop length, farthest (null when no loop)."""
-    return _latest(spark, f"{sink}/loops", ["grid_id"], ["rows", "length", "farthest", "evaluated_at"])
+    latest = _latest(spark, f"{sink}/loops", ["grid_id"], ["rows", "length", "farthest", "evaluated_at"])
+    return latest.where(F.col("rows").isNotNull())
