@@ -92,6 +92,8 @@ def write_archives(
 ) -> list[str]:
     """Write ``pages`` (``page_id, url, html``) below ``folder`` and return the archive files.
 
+    Every record is compressed by itself, as is usual for archives. ``file_bytes`` counts compressed bytes.
+
     Files of tasks that were run again under another name are not in the list.
     """
     hashed = pages.select(
@@ -120,9 +122,10 @@ def write_archives(
                 if file is None or size >= file_bytes:
                     if file is not None:
                         file.close()
-                    names.append(f"{uuid.uuid4().hex}.warc")
-                    file, size = system.open_output_stream(f"{path}/{names[-1]}"), 0
-                record = _record(page, written_at)
+                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    # The records are compressed already; by default the name would compress them again.
+                    file, size = system.open_output_stream(f"{path}/{names[-1]}", compression=None), 0
+                record = gzip.compress(_record(page, written_at))
                 file.write(record)
                 size += len(record)
         if file is not None:
