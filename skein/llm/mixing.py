@@ -6,9 +6,9 @@ its ``k``-th block (from 0) placed no earlier than slot ``floor(k / w)`` and bef
 all deadlines when the weights sum to one, so in every prefix of the mix each source is less
 than one block away from its target share, until a source runs out of documents.
 
-Weights are whole slots of a fixed period. After one period every source has exactly its share,
-so the slots of one period describe the whole mix: that schedule has ``PERIOD`` rows whatever the
-size of the table, and each document finds its place from its rank within its source.
+Release times and deadlines are exact whole-number quotients of the weights, so nothing adds up
+however long the mix gets, and every source has a weight of its own however many there are. The
+driver plans one entry per block; documents find their block from their rank within their source.
 
 Every document is placed exactly once; once a source has run out, the others go on in their own
 slots. A null source is a source like any other. Ranks follow a hash of the whole row, so documents
@@ -19,91 +19,54 @@ ranks. A table without rows gives an empty mix.
 from __future__ import annotations
 
 import heapq
-import json
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.sources.lines import read_table
 
-PERIOD = 1000
 BLOCK_ROWS = 16
-MAX_SOURCES = 200
 SMOOTHING = 0.7
 ROWS_PER_BUCKET = 50_000
 LEAST_BUCKETS = 256
+WEIGHT_UNITS = 1 << 53
 
 
-def slot_shares(weights: dict[int, float], period: int = PERIOD) -> dict[int, int]:
-    """Whole slots per period for each weight: at least one each, largest remainders rounded up."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources need a period of at least as many slots")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {k: spare * w / total for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))
-    for k in by_remainder[: period - sum(shares.values())]:
-        shares[k] += 1
-    return shares
+def fair_order(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Earliest-deadline-first order of all blocks: the source and the block number of each place.
 
-
-def fair_slots(shares: dict[int, int]) -> list[tuple[int, int, int]]:
-    """Earliest-deadline-first schedule of one period: ``(source, block, slot)`` per slot."""
-    period = sum(shares.values())
-    waiting = [(0, source, 0) for source in sorted(shares)]
+    Source ``i`` has weight ``weights[i]``, relative to the others, and ``blocks[i]`` blocks.
+    """
+    whole = sum(weights)
+    units = [max(1, round(w / whole * WEIGHT_UNITS)) if whole else 1 for w in weights]
+    total = sum(units)
+    waiting = [(0, source, 0) for source, n in enumerate(blocks) if n]
     ready: list[tuple[int, int, int]] = []
-    out = []
-    for slot in range(period):
+    sources = np.empty(sum(blocks), dtype=np.int32)
+    numbers = np.empty(len(sources), dtype=np.int64)
+    slot = 0
+    for place in range(len(sources)):
+        if not ready:  # sources that have run out leave slots empty
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // units[source]), source, block))
         _, source, block = heapq.heappop(ready)
-        out.append((source, block, slot))
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return out
+        sources[place], numbers[place] = source, block
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // units[source], source, block + 1))
+        slot += 1
+    return sources, numbers
 
 
-def smoothed_weights(
-    docs: DataFrame, source_col: str = "source", smoothing: float = SMOOTHING
-) -> list[tuple[str | None, float, int]]:
-    """Target weights ``rows ** smoothing`` of the largest sources: ``(source, weight, rows)``.
+def smoothed_weights(rows: dict[str | None, int], smoothing: float = SMOOTHING) -> dict[str | None, float]:
+    """Target weight ``rows ** smoothing`` of every source.
 
-    Smoothing below one gives small sources more than their natural share. Beyond
-    ``MAX_SOURCES`` sources, the rest are mixed as one; :func:`mixed` pools them.
+    Smoothing below one gives small sources more than their natural share.
     """
-    rows = (
-        docs.groupBy(F.col(source_col).alias("source"))
-        .count()
-        .orderBy(F.desc("count"), "source")
-        .limit(MAX_SOURCES)
-        .collect()
-    )
-    return [(r["source"], float(r["count"]) ** smoothing, r["count"]) for r in rows]
-
-
-def _source_number(source: Column, names: list[str | None]) -> Column:
-    """Number of the source in ``names``; ``len(names)`` for every source that is not listed."""
-    known = [(name, i) for i, name in enumerate(names) if name is not None]
-    rest = F.lit(len(names))
-    number = rest
-    if known:
-        table = F.create_map(*[F.lit(x) for pair in known for x in pair])
-        number = F.coalesce(F.element_at(table, source), rest)
-    return F.when(source.isNull(), F.lit(names.index(None)) if None in names else rest).otherwise(
-        number
-    )
-
-
-def _schedule_rows(spark: SparkSession, shares: dict[int, int]) -> DataFrame:
-    """One row per slot of a period: ``(source_no, cycle_block, slot, share)``."""
-    slots = [
-        {"source_no": s, "cycle_block": b, "slot": t, "share": shares[s]}
-        for s, b, t in fair_slots(shares)
-    ]
-    schema = "array<struct<source_no int, cycle_block bigint, slot bigint, share bigint>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(slots)), schema)))
+    return {source: float(n) ** smoothing for source, n in rows.items()}
 
 
 def mixed(
@@ -111,62 +74,68 @@ def mixed(
     weights: dict[str | None, float] | None = None,
     source_col: str = "source",
     block_rows: int = BLOCK_ROWS,
-    period: int = PERIOD,
 ) -> DataFrame:
     """``docs`` with column ``mix_position``: its place in the mix, unique but not gapless.
 
-    ``weights`` gives the target weight of each source; sources it does not name share one more
-    weight, the smallest given. Without it, :func:`smoothed_weights` sets the targets.
-    An existing column ``mix_position`` is replaced.
+    ``weights`` gives the target weight of each source; each source it does not name has the
+    smallest weight given. Without it, :func:`smoothed_weights` sets the targets. The same rows and
+    columns get the same places again. An existing column ``mix_position`` is replaced.
     """
     spark = docs.sparkSession
-    total = docs.count()
+    counted = docs.groupBy(F.col(source_col).alias("source")).count().collect()
+    rows = {r["source"]: r["count"] for r in sorted(counted, key=lambda r: (r["source"] is None, r["source"]))}
     if weights is None:
-        weights = {name: weight for name, weight, _ in smoothed_weights(docs, source_col)}
-    names = list(weights)
-    number = _source_number(F.col(source_col), names)
-    targets = dict(enumerate(weights.values()))
-    if not targets or not docs.filter(number == len(names)).isEmpty():
-        targets[len(names)] = min(targets.values(), default=1.0)
-    shares = slot_shares(targets, period)
-    schedule = _schedule_rows(spark, shares)
-
-    buckets = max(LEAST_BUCKETS, -(-total // ROWS_PER_BUCKET))
-    order = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+        weights = smoothed_weights(rows)
+    least = min(weights.values(), default=1.0)
+    sources, numbers = fair_order(
+        [weights.get(source, least) for source in rows], [-(-n // block_rows) for n in rows.values()]
+    )
+    order = spark.createDataFrame(
+        pa.table({"source_no": sources, "block": numbers, "slot": np.arange(len(sources))})
+    )
+    numbered = spark.createDataFrame(
+        pa.table({"source": pa.array(list(rows)), "source_no": np.arange(len(rows), dtype=np.int32)})
+    )
+
+    buckets = max(LEAST_BUCKETS, -(-sum(rows.values()) // ROWS_PER_BUCKET))
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "mix_position"]
+    row_hash = F.xxhash64(*columns)
     keyed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix_position"]).alias("row"),
-        number.alias("source_no"),
-        order.alias("row_hash"),
-        F.pmod(order, F.lit(buckets)).alias("bucket"),
+        F.struct(*columns).alias("row"),
+        F.col(source_col).alias("source"),
+        row_hash.alias("row_hash"),
+        F.pmod(row_hash, F.lit(buckets)).alias("bucket"),
     )
-    before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        keyed.groupBy("source", "bucket")
+        .agg(F.count("*").alias("part_rows"))
+        .withColumn("rows_before", F.coalesce(F.sum("part_rows").over(before), F.lit(0)))
     )
-    offsets = (
-        keyed.groupBy("source_no", "bucket")
-        .agg(F.count("*").alias("bucket_rows"))
+    # A source's slots rise with its blocks, so sorted they stand in the order of the blocks.
+    first, last = F.col("rows_before"), F.col("rows_before") + F.col("part_rows") - 1
+    slots = (
+        parts.join(numbered, parts["source"].eqNullSafe(numbered["source"]))
         .select(
+            parts["source"].alias("part_source"),
+            F.col("bucket").alias("part_bucket"),
+            "rows_before",
             "source_no",
-            "bucket",
-            F.coalesce(F.sum("bucket_rows").over(before), F.lit(0)).alias("rows_before"),
+            F.explode(F.sequence(F.floor(first / block_rows), F.floor(last / block_rows))).alias("block"),
         )
+        .join(order, ["source_no", "block"])
+        .groupBy("part_source", "part_bucket", "rows_before")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     )
-    inside = Window.partitionBy("source_no", "bucket").orderBy("row_hash")
-    block = F.floor(F.col("source_rank") / block_rows)
+    inside = Window.partitionBy("source", "bucket").orderBy("row_hash")
+    rank = F.col("rows_before") + F.col("part_rank")
+    nth = F.floor(rank / block_rows) - F.floor(first / block_rows)
     return (
-        keyed.withColumn("bucket_rank", F.row_number().over(inside) - 1)
-        .join(offsets, ["source_no", "bucket"])
-        .withColumn("source_rank", F.col("rows_before") + F.col("bucket_rank"))
-        .withColumn("block", block)
-        .join(F.broadcast(schedule.select("source_no", "share").distinct()), "source_no")
-        .withColumn("cycle_block", F.col("block") % F.col("share"))
-        .join(F.broadcast(schedule.drop("share")), ["source_no", "cycle_block"])
+        keyed.withColumn("part_rank", F.row_number().over(inside) - 1)
+        .join(slots, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("bucket") == F.col("part_bucket")))
         .select(
             "row.*",
-            (
-                (F.floor(F.col("block") / F.col("share")) * period + F.col("slot")) * block_rows
-                + F.col("source_rank") % block_rows
-            ).alias("mix_position"),
+            (F.get("slots", nth.cast("int")) * block_rows + rank % block_rows).alias("mix_position"),
         )
     )
 

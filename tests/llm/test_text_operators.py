@@ -3,6 +3,7 @@
 import os
 import re
 from base64 import b32encode
+from collections import Counter
 from hashlib import sha1
 
 import numpy as np
@@ -92,6 +93,15 @@ def test_mix_stays_within_a_block_of_the_targets(spark):
     assert mixing.in_mixed_order(df.limit(0)).count() == 0
 
 
+def test_every_source_of_many_has_its_own_share(spark):
+    df = spark.range(5000).select("id", (F.col("id") % 1000).cast("string").alias("source"))
+    order = [r["source"] for r in mixing.mixed(df, block_rows=1).orderBy("mix_position").collect()]
+    assert len(order) == 5000
+    for n in range(500, 5000, 500):
+        counts = Counter(order[:n])
+        assert all(abs(counts[str(s)] - n / 1000) < 1 + 1e-6 for s in range(1000))
+
+
 def test_quality_rule_statistics(docs):
     for row in quality_rules.judged(docs).collect():
         words = re.findall("[^\x20\x09-\x0D]+", (TEXTS[row["doc_id"]] if row["doc_id"] is not None else "a b c d e f g") or "")
