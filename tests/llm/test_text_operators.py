@@ -102,6 +102,15 @@ def test_every_source_of_many_has_its_own_share(spark):
         assert all(abs(counts[str(s)] - n / 1000) < 1 + 1e-6 for s in range(1000))
 
 
+def test_uneven_weights_hold_at_any_length(spark):
+    weights = {"0": 0.5} | {str(s): 0.5 / 19 for s in range(1, 20)}
+    df = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.expr("id div 2 % 19 + 1")).cast("string").alias("source"))
+    order = [int(r["source"]) for r in mixing.mixed(df, weights, block_rows=1).orderBy("mix_position").collect()]
+    placed = np.cumsum(np.array(order)[:, None] == np.arange(20), axis=0)[:39_900]
+    targets = np.arange(1, 39_901)[:, None] * np.array(list(weights.values()))
+    assert np.abs(placed - targets).max() < 1 + 1e-6
+
+
 def test_quality_rule_statistics(docs):
     for row in quality_rules.judged(docs).collect():
         words = re.findall("[^\x20\x09-\x0D]+", (TEXTS[row["doc_id"]] if row["doc_id"] is not None else "a b c d e f g") or "")
