@@ -140,11 +140,16 @@ def mixed(
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """``docs`` sorted by their place in the mix, so that files written from it follow the mix."""
+def in_mixed_order(
+    docs: DataFrame, weights: dict[str | None, float] | None = None, keep_position: bool = False
+) -> DataFrame:
+    """``docs`` sorted by their place in the mix, so that files written from it follow the mix.
+
+    Readers may take files in another order; ``keep_position`` keeps the column ``mix_position``.
+    """
     placed = mixed(docs, weights)
     ordered = placed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return ordered.select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix_position"])
+    return ordered if keep_position else ordered.drop("mix_position")
 
 
 def run_mix(spark: SparkSession, root: str) -> DataFrame:

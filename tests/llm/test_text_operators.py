@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skein.llm import (
     bpe,
     chat,
@@ -93,6 +94,19 @@ def test_mix_stays_within_a_block_of_the_targets(spark):
     assert mixing.in_mixed_order(df.limit(0)).count() == 0
 
 
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark):
+    # Texts of very different lengths, so that files are read back largest first.
+    text = F.expr("repeat('word ', cast(pow(id % 40, 2) as int))")
+    df = spark.range(400).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 3).cast("string").alias("source"))
+    mix = [r["doc_id"] for r in mixing.mixed(df).orderBy("mix_position").collect()]
+    folder = new_shared_folder(spark, "mix")
+    corpus_pipeline.mix_sources(spark, df, "").repartition(5).write.parquet(f"{folder}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{folder}/mixed"), "")
+    assert [r["doc_id"] for r in encoded.collect()] == mix
+    encoded.write.parquet(f"{folder}/encoded")
+    assert [r["doc_id"] for r in spark.read.parquet(f"{folder}/encoded").orderBy("mix_position").collect()] == mix
+
+
 def test_every_source_of_many_has_its_own_share(spark):
     df = spark.range(5000).select("id", (F.col("id") % 1000).cast("string").alias("source"))
     order = [r["source"] for r in mixing.mixed(df, block_rows=1).orderBy("mix_position").collect()]
