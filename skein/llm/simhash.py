@@ -146,6 +146,19 @@ def grouped_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     )
 
 
+def _group_names(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """Group of every fingerprint and the smallest id in it: ``(fp, component, component_id)``."""
+    distinct = cut_lineage(
+        prints.groupBy("fp").agg(
+            F.min(id_col).alias("least_id"), F.count("*").alias("copies")
+        )
+    )
+    groups = grouped_fingerprints(distinct.select("fp", "copies"), max_bits)
+    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
+    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return cut_lineage(named.join(names, "component").select("fp", "component", "component_id"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -157,15 +170,7 @@ def near_duplicate_groups(
     prints = cut_lineage(
         docs.select(F.col(id_col), fingerprints(F.col(text_col), shingle_words).alias("fp"))
     )
-    distinct = cut_lineage(
-        prints.groupBy("fp").agg(
-            F.min(id_col).alias("least_id"), F.count("*").alias("copies")
-        )
-    )
-    groups = grouped_fingerprints(distinct.select("fp", "copies"), max_bits)
-    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_print = cut_lineage(named.join(names, "component").select("fp", "component_id"))
+    by_print = _group_names(prints, id_col, max_bits)
     return prints.join(by_print, "fp").select(id_col, "fp", "component_id")
 
 
@@ -176,23 +181,33 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """``docs`` with one row of each group: that with the smallest id.
+    """``docs`` with one row of each group: that with the smallest id, or any if it has no ids.
 
-    Of rows that share this id, a single one stays, and so does one row of a group without ids.
+    Groups are told apart by their texts alone, so rows of different groups may share an id.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    stay = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("stay_id")
-    )
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(
-        F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(*columns).alias("tie")
+    # The hash passes over nulls, so it also takes in which columns are null.
+    row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    prints = cut_lineage(
+        docs.select(
+            F.col(id_col).alias("id"),
+            row_hash.alias("row_hash"),
+            fingerprints(F.col(text_col), shingle_words).alias("fp"),
+        )
     )
-    first = Window.partitionBy("id").orderBy("tie")
+    stay = (
+        prints.join(_group_names(prints, "id", max_bits), "fp")
+        .groupBy("component")
+        .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_hash")).alias("first"))
+        .select(F.col("first.id").alias("stay_id"), F.col("first.row_hash").alias("stay_hash"))
+    )
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), row_hash.alias("row_hash"))
     return (
-        rows.join(stay.distinct(), F.col("id").eqNullSafe(F.col("stay_id")), "left_semi")
-        .withColumn("place", F.row_number().over(first))
-        .filter("place = 1")
+        rows.join(
+            stay, F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("row_hash") == F.col("stay_hash")), "left_semi"
+        )
+        .groupBy("id", "row_hash")  # rows that repeat each other
+        .agg(F.first("row").alias("row"))
         .select("row.*")
     )
 

@@ -58,6 +58,13 @@ def test_near_duplicates_against_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 6, 8] and kept.columns == docs.columns
 
 
+def test_near_duplicates_without_or_with_shared_ids(spark):
+    texts = [f"{w} stands alone in text {w * 2} of {w * 3}" for w in ("oak", "elm", "fir", "ash")]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3]), (None, texts[3])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_fingerprint_links_across_dense_groups(spark):
     rng = np.random.default_rng(5)
     values = {int(x) for x in rng.integers(-(2**62), 2**62, 40)}
