@@ -4,6 +4,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.plans import line_ops, merge
@@ -100,6 +102,19 @@ def test_merge_finds_rows_added_to_a_merged_day(spark):
     assert {tuple(r) for r in merge.read_target(spark, target).collect()} == {first[1], *added}
 
 
+def test_merge_keeps_the_days_before_a_stop(spark):
+    days = [dt.datetime(2026, 5, 1, 9) + dt.timedelta(days=n) for n in range(10)]
+    arrivals = spark.createDataFrame([("t", 1, n, "a", day) for n, day in enumerate(days)], SCHEMA)
+    stop = F.when(F.col("loaded_at") == F.lit(days[9]), F.raise_error(F.lit("stop")).cast("string"))
+    stopped = arrivals.withColumn("line", stop.otherwise(F.col("line")))
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/target"
+    with pytest.raises(Exception, match="stop"):
+        merge.merge_days(spark, stopped, target)
+    assert merge.last_merged_date(spark, target) == days[6].date()
+    assert merge.merge_days(spark, arrivals, target) == 3
+    assert merge.read_target(spark, target).count() == 10
+
+
 def test_numbering_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = {
