@@ -3,7 +3,8 @@
 ``F.product`` multiplies in double precision and loses exactness past 2^53, so products and
 least common multiples are folded in ``decimal(38,0)``. The folds run over lists that are
 bounded by the shape of one record (colours of one game, numbers around one cell, starts of one
-network), never over an unbounded group.
+network), never over an unbounded group. A result that does not fit its type, or that takes in a value
+which is not known, is null and never an error.
 """
 
 from __future__ import annotations
@@ -18,17 +19,22 @@ _EUCLID_STEPS = 93
 
 
 def product_of(values: Column) -> Column:
-    """Exact product of an array column, as decimal(38,0); 1 for an empty array."""
+    """Exact product of an array column, as decimal(38,0); 1 for an empty array, null if it does not fit."""
     return F.aggregate(
         values,
         F.lit(1).cast(DEC),
-        lambda acc, x: (acc * x.cast(DEC)).cast(DEC),
+        lambda acc, x: F.try_multiply(acc, x.cast(DEC)).cast(DEC),
     )
 
 
 def exact_product(col: Column) -> Column:
-    """Aggregate: exact product of the non-null values of a (small) group."""
-    return product_of(F.collect_list(col))
+    """Aggregate: exact product of the values of a (small) group; null if one of them is."""
+    return F.when(F.count(col) == F.count("*"), product_of(F.collect_list(col)))
+
+
+def exact_sum(col: Column, to: str = DEC) -> Column:
+    """Aggregate: exact sum of whole numbers as type ``to``; null if one of them is or it does not fit."""
+    return F.when(F.count(col) == F.count("*"), F.try_sum(col.cast(DEC))).try_cast(to)
 
 
 def gcd_long(a: Column, b: Column) -> Column:
@@ -48,11 +54,11 @@ def lcm_of(values: Column) -> Column:
     """Exact least common multiple of an array of positive longs, as decimal(38,0).
 
     lcm(acc, x) = acc * (x div gcd(acc mod x, x)): the large running value is only reduced
-    modulo x and multiplied, never divided. Overflow past 38 digits raises.
+    modulo x and multiplied, never divided. Null past 38 digits.
     """
 
     def step(acc, x):
         g = gcd_long(x, (acc % x).cast("bigint"))
-        return (acc * F.call_function("div", x.cast("bigint"), g).cast(DEC)).cast(DEC)
+        return F.try_multiply(acc, F.call_function("div", x.cast("bigint"), g).cast(DEC)).cast(DEC)
 
     return F.aggregate(values, F.lit(1).cast(DEC), step)

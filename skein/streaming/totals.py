@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skein.functions.exact import DEC
+from skein.functions.exact import DEC, exact_sum
 from skein.plans import calibration, games, hands, readings
 from skein.sources.lines import LINE_TABLES
 from skein.sources.sinks import new_run_id
@@ -78,8 +78,8 @@ def start_reading_totals(
     ext = readings.extrapolations(lines).where(F.col("n") >= 2)
     agg = ext.groupBy("sensor_id").agg(
         F.count("*").alias("lines"),
-        F.sum("next").cast(DEC).alias("next_total"),
-        F.sum("previous").cast(DEC).alias("previous_total"),
+        exact_sum(F.col("next")).alias("next_total"),
+        exact_sum(F.col("previous")).alias("previous_total"),
     )
     return _start(agg, checkpoint, lambda b, i: _write_batch(b, sink, i), "update", available_now)
 
@@ -101,11 +101,7 @@ def start_game_totals(
     totals of the batches it touched from all maxima of those batches into ``<sink>/totals``.
     """
     lines = _source(spark, source, "game_records", files_per_batch)
-    maxima = (
-        games.draw_facts(lines)
-        .groupBy("batch_id", "game_id", "colour")
-        .agg(F.max("amount").alias("peak"))
-    )
+    maxima = games.colour_maxima(games.draw_facts(lines))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         spark_ = updated.sparkSession
@@ -116,30 +112,14 @@ def start_game_totals(
             spark_.read.parquet(f"{sink}/maxima")
             .join(touched, "batch_id")
             .groupBy("batch_id", "game_id", "colour")
-            .agg(F.max("peak").alias("peak"))
+            .agg(F.max("peak").alias("peak"), F.max("too_large").alias("too_large"))
         )
-        _write_batch(game_totals_from_maxima(all_max), f"{sink}/totals", batch_id)
+        _write_batch(games.totals_from_maxima(all_max), f"{sink}/totals", batch_id)
         updated.unpersist()
 
     return _start(maxima, checkpoint, handle, "update", available_now)
 
 
-def game_totals_from_maxima(maxima: DataFrame) -> DataFrame:
-    """Per batch: games, sum of possible game ids and sum of peak products, from colour maxima."""
-    from skein.functions.exact import exact_product
-
-    limits = F.create_map(*[x for kv in games.LIMITS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    per_game = maxima.groupBy("batch_id", "game_id").agg(
-        F.coalesce(F.max(F.col("peak") > F.element_at(limits, F.col("colour"))), F.lit(False)).alias("impossible"),
-        exact_product(F.col("peak")).alias("power"),
-    )
-    return per_game.groupBy("batch_id").agg(
-        F.count("*").alias("games"),
-        F.coalesce(F.sum(F.when(~F.col("impossible"), F.col("game_id"))), F.lit(0)).cast("bigint").alias("id_total"),
-        F.sum("power").cast(DEC).alias("power_total"),
-    )
-
-
 def read_game_totals(spark: SparkSession, sink: str) -> DataFrame:
     t = _latest(spark, f"{sink}/totals", ["batch_id"], ["games", "id_total", "power_total"])
     return t.select("batch_id", F.col("games").cast("bigint"), "id_total", F.col("power_total").cast(DEC))
