@@ -82,3 +82,57 @@ def axis_l1_sum(points: DataFrame, by: Sequence[str], coord: str) -> DataFrame:
     )
     part = F.coalesce((F.col("_next") - F.col(coord)) * F.col("_k") * (F.col("_n") - F.col("_k")), F.lit(0))
     return g.groupBy(*by).agg(F.sum(part).cast("bigint").alias(f"sum_{coord}"))
+
+
+def straight_links(cells: DataFrame, by: Sequence[str], opens, axis: str) -> DataFrame:
+    """Links between tiles of a grid that face each other along one axis, with only straight tiles between.
+
+    ``cells`` has ``by``, ``y``, ``x``, ``cell``; ``axis`` is the coordinate that changes. ``opens(cell, step)``
+    tells whether a tile opens towards the larger (+1) or smaller (-1) coordinate. A tile that opens both ways
+    is passed, unless ``opens(cell, 0)`` makes it an end all the same. Returns ``by``, the fixed coordinate,
+    ``first`` and ``last`` end. Windows hold one row or column of one grid.
+    """
+    fixed = "x" if axis == "y" else "y"
+    line = Window.partitionBy(*by, fixed).orderBy(axis)
+    up, down = opens(F.col("cell"), 1), opens(F.col("cell"), -1)
+    open_cells = cells.where(up | down).withColumn("_n", F.row_number().over(line))
+    ends = open_cells.where(~(up & down) | opens(F.col("cell"), 0)).select(
+        *by, fixed, axis, "_n", up.alias("_up"), down.alias("_down")
+    )
+    before = F.lag(F.struct(axis, "_n", "_up")).over(line)
+    return (
+        ends.withColumn("_b", before)
+        # No cell is missing between the ends if their numbers are as far apart as their places.
+        .where(F.col("_b._up") & F.col("_down") & (F.col(axis) - F.col(f"_b.{axis}") == F.col("_n") - F.col("_b._n")))
+        .select(*by, fixed, F.col(f"_b.{axis}").alias("first"), F.col(axis).alias("last"))
+    )
+
+
+def scanline_runs(boundary: DataFrame, rows: DataFrame, by: Sequence[str], text: str = "line", y: str = "line_no") -> DataFrame:
+    """Runs of cells off a closed boundary, flagged inside by the crossings to their left.
+
+    ``boundary`` has ``by``, ``y``, ``x`` and ``crosses`` (whether the scan line crosses the boundary there).
+    Returns ``by``, ``y``, ``x`` of the first cell, ``run`` (its text) and ``inside``, for all ``rows``.
+    """
+    row = Window.partitionBy(*by, "y").orderBy("x")
+    odd = F.count_if("crosses").over(row.rowsBetween(Window.unboundedPreceding, 0)) % 2 == 1
+    gaps = boundary.select(*by, "y", (F.col("x") + 1).alias("x"), (F.lead("x").over(row) - 1).alias("to"), odd.alias("inside"), F.row_number().over(row).alias("_n"))
+    listed = gaps.groupBy(*by, "y").agg(
+        F.collect_list(F.struct("x", "to", "inside")).alias("gaps"), F.min_by("x", "_n").alias("first")
+    )
+    start = F.struct(F.lit(1).cast("bigint").alias("x"), (F.col("first") - 2).alias("to"), F.lit(False).alias("inside"))
+    whole = F.struct(F.lit(1).cast("bigint").alias("x"), F.lit(None).cast("bigint").alias("to"), F.lit(False).alias("inside"))
+    texts = rows.select(*by, F.col(y).alias("y"), F.col(text).alias("_text"))
+    length = F.coalesce(F.col("to"), F.length("_text")) - F.col("x") + 1
+    return (
+        texts.join(listed, [*by, "y"], "left")
+        .select(*by, "y", "_text", F.inline(F.when(F.col("gaps").isNull(), F.array(whole)).otherwise(F.concat(F.array(start), "gaps"))))
+        .where(length > 0)
+        .select(*by, "y", "x", F.substring("_text", F.col("x").cast("int"), length.cast("int")).alias("run"), "inside")
+    )
+
+
+def assemble_rows(cells: DataFrame, by: Sequence[str], cell: F.Column | str = "cell") -> DataFrame:
+    """Text rows of a grid from its cells or runs of cells: ``by``, ``y``, ``line``, ordered by ``x``."""
+    pieces = cells.select(*by, "y", "x", (F.col(cell) if isinstance(cell, str) else cell).alias("_piece"))
+    return pieces.groupBy(*by, "y").agg(F.expr("listagg(_piece, '') within group (order by x)").alias("line"))
