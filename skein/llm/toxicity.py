@@ -7,7 +7,10 @@ The abusive words are learned from the labels: words that occur in many contexts
 hardly ever in others. A context is the word before; counting contexts rather than documents keeps out
 the plain words of a toxic text that was copied many times.
 
-Trees and calibration are fitted on at most ``max_rows`` labelled documents, on separate parts of them.
+The lexicon keeps the ``LEXICON_WORDS`` words that tell most, as it goes to every task.
+
+Trees and calibration are fitted on at most ``max_rows`` labelled documents, on separate parts of them, or
+both on all of them if a part would lack a class.
 Every text is scored whole. Null and empty texts have all-zero features and are scored like any other;
 repeated rows get equal scores. Without labels of both classes every score is the share of toxic labels,
 or zero without any label.
@@ -155,16 +158,19 @@ def with_toxicity(
         seed=1,
     )
     booster.setRawPredictionCol("tox_raw").setProbabilityCol("tox_probability")
-    trees = booster.fit(rows.filter("not calibrates"))
+    fitted, calibrating = rows.filter("not calibrates"), rows.filter("calibrates")
+    if rows.select("calibrates", "label").distinct().count() < 4:
+        fitted = calibrating = rows
+    trees = booster.fit(fitted)
     raw = vector_to_array("tox_probability")[1]
-    held = trees.transform(rows.filter("calibrates")).select(raw.alias("tox_raw_score"), "label")
+    held = trees.transform(calibrating).select(raw.alias("tox_raw_score"), "label")
     steps = IsotonicRegression(
         featuresCol="tox_raw_score", labelCol="label", predictionCol="toxicity"
     ).fit(held)
-    scored = trees.transform(
-        docs.withColumn("tox_features", _features_column(F.col("text"), weights))
-    ).withColumn("tox_raw_score", raw)
-    return steps.transform(scored).select(*docs.columns, "toxicity")
+    # The original row travels as one column, so none of its columns can clash with those of the models.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    scored = trees.transform(docs.select(row, _features_column(F.col("text"), weights).alias("tox_features")))
+    return steps.transform(scored.select("row", raw.alias("tox_raw_score"))).select("row.*", "toxicity")
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
