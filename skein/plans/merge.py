@@ -5,11 +5,12 @@ The target lives in a folder with two parts:
 * ``batches/<run>/day=<date>``: what one day brought, one row per key (Parquet);
 * ``log/<run>``: a JSON row per merged day with its folder and how many arrivals it had.
 
-Days are merged in date order, a week of them at a time, and logged as soon as they are written.
-A day counts once its log row is written, so a crash leaves files that nothing refers to, and
-the next run goes on with the first day that is not logged. A day is merged again when its arrivals have grown since,
-and its new log row replaces the old one; files of other days are never rewritten. Readers take
-the latest arrival of every key over all merged days, so merging a day again changes nothing.
+Days are merged in date order, as many at a time as hold a bounded number of arrivals, and logged
+as soon as they are written. So each arrival is read about once, and a run that stops loses little.
+A day counts once its log row is written: a crash leaves files that nothing refers to, and the next
+run goes on with the first day that is not logged. A day is merged again when its arrivals have grown
+since, and its new log row replaces the old one; files of other days are never rewritten. Readers
+take the latest arrival of every key over all merged days, so merging a day again changes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from skein.sources.sinks import new_run_id
 
 KEY = ["source", "file_id", "line_no"]
-DAYS_PER_WRITE = 7
+ARRIVALS_PER_WRITE = 50_000_000
 _LOG_SCHEMA = "version bigint, day date, folder string, arrivals bigint"
 _TARGET_SCHEMA = T.StructType(
     [
@@ -93,17 +94,28 @@ def merge_days(
     if not pending:
         return 0
     version = 1 + max((row["version"] for row in merged.values()), default=0)
-    for start in range(0, len(pending), DAYS_PER_WRITE):
-        _merge_batch(spark, dated, target, version, {day: counts[day] for day in pending[start : start + DAYS_PER_WRITE]})
+    batch: dict[dt.date, int] = {}
+    for day in pending:
+        if batch and sum(batch.values()) + counts[day] > ARRIVALS_PER_WRITE:
+            _merge_batch(spark, dated, target, version, batch)
+            batch = {}
+        batch[day] = counts[day]
+    _merge_batch(spark, dated, target, version, batch)
     return len(pending)
 
 
+def of_days(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Arrivals of some days; the range of ``loaded_at`` lets the scan skip files and row groups."""
+    first, after = (F.lit(str(day)).cast("timestamp_ntz") for day in (min(days), max(days) + dt.timedelta(days=1)))
+    return arrivals.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after) & F.col("day").isin(days))
+
+
 def _merge_batch(spark: SparkSession, dated: DataFrame, target: str, version: int, counts: dict[dt.date, int]) -> None:
     """Write the days in ``counts`` (arrivals of each) and then their log rows."""
     run = new_run_id()
     batches = f"{target}/batches/{run}"
     # Ranges split a large day over tasks and put small neighbouring days into one.
-    latest(dated.where(F.col("day").isin(list(counts))), "day").repartitionByRange("day", *KEY).write.partitionBy(
+    latest(of_days(dated, list(counts)), "day").repartitionByRange("day", *KEY).write.partitionBy(
         "day"
     ).parquet(batches)
     entries = [(version, day, f"{batches}/day={day}", arrivals) for day, arrivals in counts.items()]

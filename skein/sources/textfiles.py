@@ -46,3 +46,37 @@ def read_numbered_lines(spark: SparkSession, folder: str, suffix: str = ".txt")
         "line",
     )
 
+
+def infer_field_types(spark: SparkSession, folder: str, suffix: str = ".txt", separator: str = "\t") -> DataFrame:
+    """Types of the fields of headerless text files, and which files disagree with the others.
+
+    One row per file and 1-based field ``position`` found in it: ``filled`` (records with that field), ``type``
+    (the first of 'bigint', 'date' and 'string' that fits all of them), ``usual_type`` (that of most files at
+    the position; on a tie the more general one) and ``agrees``.
+    """
+    fields = (
+        spark.read.option("lineSep", "\n")
+        .option("pathGlobFilter", f"*{suffix}")
+        .text(folder)
+        .select(
+            F.regexp_replace(F.col("_metadata.file_name"), re.escape(suffix) + "$", "").alias("file"),
+            F.posexplode(F.split("value", re.escape(separator), -1)).alias("position", "field"),
+        )
+    )
+    field = F.col("field")
+    whole = field.rlike("^-?[0-9]+$") & field.try_cast("bigint").isNotNull()
+    date = field.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & field.try_cast("date").isNotNull()
+    per_file = fields.groupBy("file", (F.col("position") + 1).alias("position")).agg(
+        F.count("*").alias("filled"),
+        F.when(F.bool_and(whole), "bigint").when(F.bool_and(date), "date").otherwise("string").alias("type"),
+    )
+    # The names of the types happen to be in this order, too.
+    usual = (
+        per_file.groupBy("position", "type")
+        .agg(F.count("*").alias("files"))
+        .groupBy("position")
+        .agg(F.max_by("type", F.struct("files", "type")).alias("usual_type"))
+    )
+    return per_file.join(usual, "position").select(
+        "file", "position", "filled", "type", "usual_type", (F.col("type") == F.col("usual_type")).alias("agrees")
+    )

@@ -102,7 +102,8 @@ def test_merge_finds_rows_added_to_a_merged_day(spark):
     assert {tuple(r) for r in merge.read_target(spark, target).collect()} == {first[1], *added}
 
 
-def test_merge_keeps_the_days_before_a_stop(spark):
+def test_merge_keeps_the_days_before_a_stop(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ARRIVALS_PER_WRITE", 7)
     days = [dt.datetime(2026, 5, 1, 9) + dt.timedelta(days=n) for n in range(10)]
     arrivals = spark.createDataFrame([("t", 1, n, "a", day) for n, day in enumerate(days)], SCHEMA)
     stop = F.when(F.col("loaded_at") == F.lit(days[9]), F.raise_error(F.lit("stop")).cast("string"))
@@ -115,6 +116,13 @@ def test_merge_keeps_the_days_before_a_stop(spark):
     assert merge.read_target(spark, target).count() == 10
 
 
+def test_merge_skips_other_days_in_the_scan(spark, tmp_path):
+    spark.createDataFrame([("t", 1, 1, "a", dt.datetime(2026, 5, 1))], SCHEMA).write.parquet(f"{tmp_path}/lines")
+    dated = spark.read.parquet(f"{tmp_path}/lines").withColumn("day", F.to_date("loaded_at"))
+    plan = merge.of_days(dated, [dt.date(2026, 5, 1)])._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(loaded_at,2026-05-01" in plan and "LessThan(loaded_at,2026-05-02" in plan
+
+
 def test_numbering_across_splits(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = {
