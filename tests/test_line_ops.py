@@ -116,10 +116,11 @@ def test_merge_keeps_the_days_before_a_stop(spark, monkeypatch):
     assert merge.read_target(spark, target).count() == 10
 
 
-def test_merge_skips_other_days_in_the_scan(spark, tmp_path):
+def test_merge_skips_other_days_in_the_scan(spark, tmp_path, capsys):
     spark.createDataFrame([("t", 1, 1, "a", dt.datetime(2026, 5, 1))], SCHEMA).write.parquet(f"{tmp_path}/lines")
     dated = spark.read.parquet(f"{tmp_path}/lines").withColumn("day", F.to_date("loaded_at"))
-    plan = merge.of_days(dated, [dt.date(2026, 5, 1)])._jdf.queryExecution().toString()
+    merge.of_days(dated, [dt.date(2026, 5, 1)]).explain("formatted")
+    plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(loaded_at,2026-05-01" in plan and "LessThan(loaded_at,2026-05-02" in plan
 
 
