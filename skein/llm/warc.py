@@ -7,6 +7,8 @@ HTTP header. Payloads smaller than ``least_revisit_bytes`` are always written in
 :class:`WarcDataSource` (format ``warc``) plans partitions of whole files. It parses the header of a record
 first, applies pushed-down filters on header columns, and jumps over the payload of records that a filter
 rejects or when no payload column is asked for. Payloads that are read are checked against their digest.
+Compressed records state their length in the gzip header (field ``sl``), so the jump skips the compressed
+bytes; in archives without it, payloads are passed over by decompressing them.
 
 A null page counts as empty. Rows with a null id get a record without a number, which reads back as null,
 and sort below all others. Rows that repeat id and payload get equal records. An empty table gives no files.
@@ -19,7 +21,9 @@ import hashlib
 import io
 import json
 import re
+import struct
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -84,6 +88,13 @@ def _page_urn(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
+def _compressed(record: bytes) -> bytes:
+    """The record as one gzip member that states its compressed and its original length."""
+    member = gzip.compress(record)
+    lengths = struct.pack("<H2sHII", 12, b"sl", 8, len(member) + 14, len(record) & 0xFFFFFFFF)
+    return member[:3] + bytes([member[3] | 4]) + member[4:10] + lengths + member[10:]
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -125,7 +136,7 @@ def write_archives(
                     names.append(f"{uuid.uuid4().hex}.warc.gz")
                     # The records are compressed already; by default the name would compress them again.
                     file, size = system.open_output_stream(f"{path}/{names[-1]}", compression=None), 0
-                record = gzip.compress(_record(page, written_at))
+                record = _compressed(_record(page, written_at))
                 file.write(record)
                 size += len(record)
         if file is not None:
@@ -135,6 +146,56 @@ def write_archives(
     return [f"{folder}/{row['name']}" for row in records.mapInArrow(write, "name string").collect()]
 
 
+class _Inflated(io.RawIOBase):
+    """Original bytes of a gzip member, decompressed as far as they are read."""
+
+    def __init__(self, file: io.BufferedIOBase) -> None:
+        self.file, self.inflate, self.at = file, zlib.decompressobj(31), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into) -> int:
+        data = b""
+        while not data and not self.inflate.eof:
+            more = self.inflate.unconsumed_tail or self.file.read(4096)
+            if not more:
+                raise EOFError("the archive ends inside a record")
+            data = self.inflate.decompress(more, len(into))
+        into[: len(data)] = data
+        self.at += len(data)
+        return len(data)
+
+    def tell(self) -> int:
+        return self.at
+
+
+class _Member(io.BufferedReader):
+    """A gzip member that holds one record. A jump forward ends it."""
+
+    jumped = False
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.jumped = True
+        return 0
+
+    def readline(self, size: int = -1) -> bytes:
+        return b"" if self.jumped else super().readline(size)
+
+
+def _members(file: io.BufferedIOBase) -> Iterator[io.BufferedIOBase]:
+    """Streams of the records of a compressed archive: one each, or one for all if lengths are missing."""
+    at = 0
+    while len(head := file.read(24)) == 24:
+        file.seek(at)
+        if not head[3] & 4 or head[12:14] != b"sl":
+            yield gzip.open(file)
+            return
+        yield _Member(_Inflated(file), 4096)
+        at += struct.unpack_from("<I", head, 16)[0]
+        file.seek(at)
+
+
 @dataclass
 class ArchiveFiles(InputPartition):
     """Whole archive files that one task reads."""
@@ -175,8 +236,9 @@ class WarcReader(DataSourceReader):
         for uri in partition.paths:
             system, path = located(uri)
             with system.open_input_file(path) as raw:
-                stream = io.BufferedReader(raw, 1 << 20)
-                yield from self._records(gzip.open(stream) if path.endswith(".gz") else stream)
+                file = io.BufferedReader(raw, 1 << 16)
+                for stream in _members(file) if path.endswith(".gz") else [file]:
+                    yield from self._records(stream)
 
     def _records(self, stream: io.BufferedIOBase) -> Iterator[tuple]:
         while first := stream.readline():
