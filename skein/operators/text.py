@@ -57,6 +57,29 @@ def vocabulary_matches(
     )
 
 
+def vocabulary_table_matches(df: DataFrame, text: str, by: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """One row per position where a term of a vocabulary table starts: ``ordinal``, ``term``, ``code``.
+
+    ``vocabulary`` has ``term`` and ``code``, each term once in any case; it may be large and hold terms that
+    begin other terms: the longest one counts at a position. Texts are cut into all pieces as long as some
+    term, and an equality join keeps the pieces that are terms. ``by`` is unique; the case is ignored.
+    """
+    known = vocabulary.where(F.length("term") > 0).select(F.lower("term").alias("_lower"), "code")
+    # One number for each length in use, so at most as many as the longest term has characters.
+    lengths = [r[0] for r in vocabulary.select(F.length("term")).distinct().collect() if r[0]]
+    if not lengths:
+        lengths = [1]
+    starts = df.where(F.length(text) > 0).select(*by, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("ordinal"))
+    pieces = (
+        starts.withColumn("_n", F.explode(F.array(*map(F.lit, lengths))))
+        .where(F.col("ordinal") + F.col("_n") - 1 <= F.length(text))
+        .select(*by, "ordinal", "_n", F.substring(F.col(text), F.col("ordinal"), F.col("_n")).alias("term"))
+        .withColumn("_lower", F.lower("term"))
+    )
+    found = pieces.join(known, "_lower").groupBy(*by, "ordinal").agg(F.max_by(F.struct("term", "code"), "_n").alias("_t"))
+    return found.select(*by, "ordinal", "_t.term", "_t.code")
+
+
 def complement_class(char_class: str) -> str:
     """Regex class matching exactly the characters ``char_class`` (``[...]`` or ``[^...]``) does not."""
     if char_class.startswith("[^"):
