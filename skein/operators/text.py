@@ -136,9 +136,3 @@ def sectionize(
         .where(~F.col("_is_header"))
         .drop("_is_header")
     )
-
-
-def labelled_tokens(text: Column, label: str) -> Column:
-    """Whitespace-separated tokens after ``label`` at the start of the trimmed text."""
-    body = F.trim(F.substring(F.trim(text), len(label) + 1, 1 << 30))
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\s+", -1))

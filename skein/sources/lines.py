@@ -31,10 +31,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def file_id_column(table: str) -> str:
-    return LINE_TABLES[table]
-
-
 def distinct_lines(raw: DataFrame, file_id: str) -> DataFrame:
     """One row per (file id, line_no).
 
@@ -44,11 +40,6 @@ def distinct_lines(raw: DataFrame, file_id: str) -> DataFrame:
     return raw.dropDuplicates([file_id, "line_no"])
 
 
-def read_lines(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Distinct lines of a raw line table."""
-    return distinct_lines(read_table(spark, root, table), LINE_TABLES[table])
-
-
 def tagged_lines(raw: DataFrame, table: str) -> DataFrame:
     """Rows of a raw table in the common shape ``(source, file_id, line_no, line, loaded_at)``."""
     return raw.select(

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from skein.sources.sinks import cut_lineage
 
-LINE_SCHEMA = "line string"
-
-
 def read_numbered_lines(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
     """One row per line of every file: ``file`` (base name without ``suffix``), ``line_no``, ``line``.
 
