@@ -50,6 +50,29 @@ def gcd_long(a: Column, b: Column) -> Column:
     return res["a"]
 
 
+def inverse_mod(a: Column, m: Column) -> Column:
+    """The x below ``m`` with ``a * x = 1`` modulo ``m``, for longs without a common divisor; 0 if ``m`` is 1."""
+
+    def step(s, _):
+        q = F.call_function("div", s["r"], s["next_r"])
+        return F.when(s["next_r"] == 0, s).otherwise(
+            F.struct(
+                s["next_r"].alias("r"),
+                (s["r"] - q * s["next_r"]).alias("next_r"),
+                s["next_x"].alias("x"),
+                (s["x"] - q * s["next_x"]).alias("next_x"),
+            )
+        )
+
+    start = F.struct(
+        m.cast("bigint").alias("r"),
+        (a % m).cast("bigint").alias("next_r"),
+        F.lit(0).cast("bigint").alias("x"),
+        F.lit(1).cast("bigint").alias("next_x"),
+    )
+    return F.pmod(F.aggregate(F.sequence(F.lit(1), F.lit(_EUCLID_STEPS)), start, step)["x"], m)
+
+
 def lcm_of(values: Column) -> Column:
     """Exact least common multiple of an array of positive longs, as decimal(38,0).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.plans import merge
@@ -13,6 +13,7 @@ from skein.sources.sinks import save_table, table_path
 from skein.sources.textfiles import read_numbered_lines
 
 KEY = ["source", "file_id", "line_no"]
+FILE_CHUNK = 1 << 16
 
 
 def _per_line(tagged: DataFrame) -> DataFrame:
@@ -25,8 +26,15 @@ def _per_line(tagged: DataFrame) -> DataFrame:
 
 
 def _with_file_start(lines: DataFrame) -> DataFrame:
-    starts = lines.groupBy("source", "file_id").agg(F.min("first_at").alias("file_start"))
-    return lines.join(starts, ["source", "file_id"])
+    """Add the first arrival of each line's file.
+
+    A file is joined in chunks of line numbers, so a file that fills much of its table is spread over many tasks.
+    """
+    chunked = lines.withColumn("chunk", F.floor(F.col("line_no") / FILE_CHUNK))
+    chunks = chunked.groupBy("source", "file_id", "chunk").agg(F.min("first_at").alias("chunk_start"))
+    of_file = F.min("chunk_start").over(Window.partitionBy("source", "file_id"))
+    starts = chunks.select("source", "file_id", "chunk", of_file.alias("file_start"))
+    return chunked.join(starts, ["source", "file_id", "chunk"]).drop("chunk")
 
 
 def _delay_micros() -> F.Column:
