@@ -2,8 +2,10 @@
 
 A document is dropped when any rule rejects it, so the order of the rules does not change the
 verdict, only the work: a rejected document skips all later rules. The order is chosen from the
-data. Each rule is evaluated on the first ``sample_rows`` documents, which gives its rejection
-rate and its time; rules with the most rejections per second come first.
+data. A random sample of about ``sample_rows`` documents is taken from the whole table, and the
+statistics of those that pass the base rules are written once. Each rule then runs on them many times
+over. That gives its rejection rate and, less the time of a rule that does nothing, its cost; rules
+with the most rejections per second come first.
 
 Words are runs of characters other than ASCII white space. Two base rules (too few words, too
 many words in repeated passages) come before the cascade because their statistics are part of the
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 
 from skein.llm.text import WHITE_SPACE, without
 from skein.sources.lines import read_table
+from skein.sources.sinks import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 SAMPLE_ROWS = 500
+# Evaluations of a rule on each sampled document, so that its own time outweighs the start of a job.
+TIMED_PASSES = 20
+LEAST_SECONDS = 0.005
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -113,19 +119,46 @@ def rejections() -> dict[str, Column]:
     }
 
 
-def cascade_order(
-    stats: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS
-) -> list[str]:
+def with_base_rules(stats: DataFrame) -> DataFrame:
+    """Add ``base_failed``: too few words, or too many in repeated passages."""
+    return stats.withColumn(
+        "base_failed",
+        (F.col("n_words") < LEAST_WORDS)
+        | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")),
+    )
+
+
+def _timed(sample: DataFrame, rejects: Column) -> tuple[float, int]:
+    """Seconds that ``rejects`` takes on all rows of ``sample``, the better of two runs, and its rejections."""
+    passes = sample.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(TIMED_PASSES))))
+    counted = passes.agg(F.count_if(rejects))
+    seconds = []
+    for _ in range(2):
+        started = time.perf_counter()
+        rejected = counted.first()[0]
+        seconds.append(time.perf_counter() - started)
+    return min(seconds), rejected
+
+
+def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Names of the rules, most rejections per second first.
 
-    Each rule runs on the first rows that Spark finds; only its verdicts reach the driver.
+    ``sample`` is a small written table of ``text_statistics`` of documents that reach the cascade.
+    Only counts reach the driver. Rules that reject nothing there come last, the cheapest first.
     """
-    gain = {}
+    idle, _ = _timed(sample, F.col("n_words") < 0)
+    rank = {}
     for name, rejects in rules.items():
-        started = time.perf_counter()
-        verdicts = stats.select(F.coalesce(rejects, F.lit(False)).alias("r")).take(sample_rows)
-        gain[name] = sum(v["r"] for v in verdicts) / (time.perf_counter() - started)
-    return sorted(rules, key=lambda name: -gain[name])
+        seconds, rejected = _timed(sample, rejects)
+        cost = max(seconds - idle, LEAST_SECONDS)
+        rank[name] = (-rejected / cost, cost)
+    return sorted(rules, key=rank.get)
+
+
+def _sampled_statistics(docs: DataFrame, text_col: str, id_col: str, sample_rows: int) -> DataFrame:
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    stats = with_base_rules(text_statistics(docs.sample(share, seed=1), text_col, id_col))
+    return cut_lineage(stats.filter(~F.col("base_failed")).repartition(1))
 
 
 def judged(
@@ -137,15 +170,10 @@ def judged(
 ) -> DataFrame:
     """Statistics of every document with ``base_failed`` and the verdict ``kept``."""
     rules = rejections() if rules is None else rules
-    stats = text_statistics(docs, text_col, id_col)
     verdict = F.when(F.col("base_failed"), False)
-    for name in cascade_order(stats, rules, sample_rows):
+    for name in cascade_order(_sampled_statistics(docs, text_col, id_col, sample_rows), rules):
         verdict = verdict.when(rules[name], False)
-    return stats.withColumn(
-        "base_failed",
-        (F.col("n_words") < LEAST_WORDS)
-        | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")),
-    ).select(
+    return with_base_rules(text_statistics(docs, text_col, id_col)).select(
         id_col,
         "n_words",
         "word_chars",

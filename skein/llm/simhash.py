@@ -10,7 +10,8 @@ with that bit as a wildcard, an equality join brings together the fingerprints t
 variant, and the true distance is checked inside the join.
 
 Only distinct fingerprints are joined, so copies cost nothing there. Connected fingerprints form
-one group, named by the smallest document id in it.
+one group, named by the smallest document id in it. Names of large groups are broadcast, so no task
+holds all rows of one.
 
 Words are runs of characters other than ASCII white space, after lower-casing A-Z. A text with fewer
 words than a shingle is one shingle; a null text or one without words has fingerprint zero and is
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import components
+from skein.llm.skew import lookup
 from skein.sources.lines import read_table
 from skein.sources.sinks import cut_lineage
 
@@ -141,9 +143,9 @@ def grouped_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         & _near("a.fp", "b.fp", max_bits),
     ).select(F.col("a.star").alias("a"), F.col("b.star").alias("b"))
     joined = components(across).withColumnRenamed("node", "star")
-    return first.join(joined, "star", "left").select(
-        F.col("fp").alias("node"), F.coalesce("component", "star").alias("component")
-    )
+    stars = first.select("star").distinct().join(joined, "star", "left")
+    named = cut_lineage(stars.select("star", F.coalesce("component", "star").alias("component")))
+    return lookup(first, named, ["star"]).select(F.col("fp").alias("node"), "component")
 
 
 def _group_names(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
@@ -154,9 +156,9 @@ def _group_names(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
         )
     )
     groups = grouped_fingerprints(distinct.select("fp", "copies"), max_bits)
-    named = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return cut_lineage(named.join(names, "component").select("fp", "component", "component_id"))
+    named = cut_lineage(distinct.join(groups.withColumnRenamed("node", "fp"), "fp"))
+    names = cut_lineage(named.groupBy("component").agg(F.min("least_id").alias("component_id")))
+    return cut_lineage(lookup(named, names, ["component"]).select("fp", "component", "component_id"))
 
 
 def near_duplicate_groups(
@@ -171,7 +173,7 @@ def near_duplicate_groups(
         docs.select(F.col(id_col), fingerprints(F.col(text_col), shingle_words).alias("fp"))
     )
     by_print = _group_names(prints, id_col, max_bits)
-    return prints.join(by_print, "fp").select(id_col, "fp", "component_id")
+    return lookup(prints, by_print, ["fp"]).select(id_col, "fp", "component_id")
 
 
 def drop_near_duplicates(
@@ -196,7 +198,7 @@ def drop_near_duplicates(
         )
     )
     stay = (
-        prints.join(_group_names(prints, "id", max_bits), "fp")
+        lookup(prints, _group_names(prints, "id", max_bits), ["fp"])
         .groupBy("component")
         .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_hash")).alias("first"))
         .select(F.col("first.id").alias("stay_id"), F.col("first.row_hash").alias("stay_hash"))
