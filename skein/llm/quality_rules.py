@@ -158,7 +158,8 @@ def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
 def _sampled_statistics(docs: DataFrame, text_col: str, id_col: str, sample_rows: int) -> DataFrame:
     share = min(1.0, sample_rows / max(docs.count(), 1))
     stats = with_base_rules(text_statistics(docs.sample(share, seed=1), text_col, id_col))
-    return cut_lineage(stats.filter(~F.col("base_failed")).repartition(1))
+    # Filtered after the write: a filter on the statistics would have Spark compute them several times over.
+    return cut_lineage(stats.repartition(1)).filter(~F.col("base_failed"))
 
 
 def judged(
