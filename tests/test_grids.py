@@ -86,3 +86,14 @@ def test_shape_checks(spark):
     assert got[("sky_rows", 4)].ragged and got[("sky_rows", 4)].width == 3
     cells = grids.grid_cells(raws).where("source = 'pipe_rows' and grid_id = 2").count()
     assert cells == 9
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_gear_ratios_do_not_broadcast_numbers(spark, small_dir, capsys):
+    raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
+    assert "SortMergeJoin" in _plan(s.gear_ratio_totals(raw), capsys)
