@@ -102,3 +102,18 @@ def test_gear_ratios_do_not_broadcast_numbers(spark, small_dir, capsys):
 def test_marker_neighbors_do_not_broadcast_numbers(spark, small_dir, capsys):
     raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
     assert "BroadcastHashJoin" not in _plan(s.marker_neighbors(raw), capsys)
+
+
+def test_numbers_without_marker_need_no_second_join(spark, small_dir, capsys):
+    raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
+    assert _plan(s.adjacency_pairs(raw), capsys).count("Join") == 1
+
+
+def test_numbers_longer_than_a_strip(spark):
+    raw = raw_lines(spark, "grid_id", {1: ["0" * 40 + "7", "." * 41, "." * 14 + "12" + "#" + "0" * 30 + "5", "." * 47 + "*"]})
+    assert as_set(s.adjacency_pairs(raw)) == {
+        (1, 1, 1, 41, 7, None, None, None),
+        (1, 3, 15, 16, 12, 3, 17, "#"),
+        (1, 3, 18, 48, 5, 3, 17, "#"),
+        (1, 3, 18, 48, 5, 4, 48, "*"),
+    }
