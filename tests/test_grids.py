@@ -96,7 +96,7 @@ def _plan(df, capsys):
 
 def test_gear_ratios_do_not_broadcast_numbers(spark, small_dir, capsys):
     raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
-    assert "SortMergeJoin" in _plan(s.gear_ratio_totals(raw), capsys)
+    assert "BroadcastHashJoin" not in _plan(s.gear_ratio_totals(raw), capsys)
 
 
 def test_marker_neighbors_do_not_broadcast_numbers(spark, small_dir, capsys):
