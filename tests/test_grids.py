@@ -88,24 +88,29 @@ def test_shape_checks(spark):
     assert cells == 9
 
 
+def _stored(spark, folder):
+    raw_lines(spark, "grid_id", {1: ["12.5..", "..*...", "7....9"]}).write.parquet(f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def _plan(df, capsys):
     capsys.readouterr()
     df.explain()
     return capsys.readouterr().out
 
 
-def test_gear_ratios_do_not_broadcast_numbers(spark, small_dir, capsys):
-    raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
-    assert "BroadcastHashJoin" not in _plan(s.gear_ratio_totals(raw), capsys)
+def test_gear_ratios_do_not_broadcast_numbers(spark, tmp_path, capsys):
+    raw = _stored(spark, tmp_path)
+    assert "SortMergeJoin" in _plan(s.gear_ratio_totals(raw), capsys)
 
 
-def test_marker_neighbors_do_not_broadcast_numbers(spark, small_dir, capsys):
-    raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
+def test_marker_neighbors_do_not_broadcast_numbers(spark, tmp_path, capsys):
+    raw = _stored(spark, tmp_path)
     assert "BroadcastHashJoin" not in _plan(s.marker_neighbors(raw), capsys)
 
 
-def test_numbers_without_marker_need_no_second_join(spark, small_dir, capsys):
-    raw = spark.read.parquet(f"{small_dir}/schematic_rows.parquet")
+def test_numbers_without_marker_need_no_second_join(spark, tmp_path, capsys):
+    raw = _stored(spark, tmp_path)
     assert _plan(s.adjacency_pairs(raw), capsys).count("Join") == 1
 
 
