@@ -64,3 +64,11 @@ def test_rules_of_any_width(spark):
     assert sorted(map(tuple, got), key=order) == sorted(expected, key=order)
     blocks = aligned_blocks(df.where("file = 1"))
     assert blocks.count() <= 2 * 61 and blocks.select("level", "block").distinct().count() > 50
+
+
+def test_values_are_looked_up_at_few_block_sizes(spark):
+    rules = spark.createDataFrame([(1, 3, 2 + (1 << n), 7) for n in range(62)], "file long, lo long, hi long, dst long")
+    assert aligned_blocks(rules).select("level").distinct().count() <= 16
+    values = spark.createDataFrame([(1, 2), (1, 3 + (1 << 61)), (1, 2 + (1 << 61))], "file long, value long")
+    # Only the widest rule holds the last value.
+    assert {r["value"] for r in interval_remap(values, rules, ["file"]).collect()} == {2, 3 + (1 << 61), 6 + (1 << 61)}
